@@ -65,7 +65,7 @@ def double_text(c: Column) -> Column:
     """Shortest decimal text of a double, without exponent between 1e-3 and 1e16."""
     mag = F.abs(c)
     plain = F.regexp_replace(
-        F.try_cast(c, "decimal(38,9)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1")
+        c.try_cast("decimal(38,9)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1")
     plain = F.when(F.instr(plain, ".") == 0, F.concat(plain, F.lit(".0"))).otherwise(plain)
     return (F.when(c.isNull(), None)
             .when(F.isnan(c), F.lit("NaN"))
