@@ -208,6 +208,10 @@ class FittedPreprocessor:
         keep = [F.col(k).alias(KEY_PREFIX + k if k in feats else k) for k in (keep or [])]
         return df.select(*keep, *[c.alias(n) for n, c in feats.items()])
 
+    def kept_key(self, df: DataFrame, key: str) -> Column:
+        """The column under which ``transform`` keeps key ``key``."""
+        return F.col(KEY_PREFIX + key if key in self.outputs(df) else key)
+
     def transform_long(self, df: DataFrame, key_cols: list[str],
                        blocks: set[str] | None = None) -> DataFrame:
         """Long output: (key..., feature, value)."""

@@ -120,10 +120,12 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "column string, fitted double, n bigint")
 
 
-def fit_loan_preprocessor(df: DataFrame, target: str = "outcome",
-                          include_datetime: bool = True) -> tuple[pp.FittedPreprocessor, dict]:
-    """Roles from the whole table, statistics from app_id-below-median rows."""
-    roles = {r["column"]: r["role"] for r in column_roles_of(df, LOANS_KEY, target).collect()}
+def fit_loan_preprocessor(df: DataFrame, target: str = "outcome", include_datetime: bool = True,
+                          exclude: list[str] | None = None) -> tuple[pp.FittedPreprocessor, dict]:
+    """Roles from the whole table, statistics from app_id-below-median rows;
+    ``exclude`` columns (such as identifiers) get no role."""
+    roles = {r["column"]: r["role"] for r in column_roles_of(df, LOANS_KEY, target).collect()
+             if r["column"] not in (exclude or [])}
     fitted = pp.fit_preprocessor(below_median(df, "app_id"), roles, target,
                                  include_datetime=include_datetime)
     return fitted, roles
