@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[8]")
                .appName("tabweave-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", str(ckpt))
