@@ -4,6 +4,7 @@ coefficients or held-out predictions."""
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LogisticRegression,
@@ -39,6 +40,16 @@ def exact_percentile(df: DataFrame, col: str, q: float) -> float:
 
 # ------------------------------------------------------------ data splits ----
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """About one partition per 200,000 rows, so iterative learners on small
+    tables do not pay for many near-empty tasks on every pass."""
+    n = df.count()
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df.repartition(parts)
+
 def loan_split(spark: SparkSession, data_dir: str):
     """Labelled loans split at the 80th percentile of app_id, features filled
     with training medians (has_cosigner: false); labels indexed in sorted order."""
@@ -56,7 +67,7 @@ def loan_split(spark: SparkSession, data_dir: str):
                          *[pp.fill_numeric(c, med[c]).alias(c) for c in nums],
                          F.coalesce(F.col("has_cosigner"), F.lit(False)).cast("double")
                          .alias("has_cosigner"))
-    train = prep(train_raw).persist()
+    train = sized(prep(train_raw)).persist()
     test = prep(labelled.where(F.col("app_id") >= F.lit(cut)))
     return train, test, classes
 
@@ -73,7 +84,7 @@ def house_split(spark: SparkSession, data_dir: str):
     def prep(df):
         return df.select("block_id", F.col("med_house_val").alias("label"),
                          *[pp.fill_numeric(c, med[c]).alias(c) for c in HOUSE_FEATURES])
-    return prep(train_raw).persist(), prep(has_y.where(F.col("block_id") >= F.lit(cut)))
+    return sized(prep(train_raw)).persist(), prep(has_y.where(F.col("block_id") >= F.lit(cut)))
 
 
 def complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +227,15 @@ def fit_boosted_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, classes = loan_split(spark, data_dir)
     tr = assembled(train, LOAN_FEATURES).persist()
     te = assembled(test, LOAN_FEATURES)
+
+    def run(item):
+        name, (rounds, rate, depth) = item
+        return name, boosting.fit_gbt_ovr(tr, len(classes), rounds, rate, depth)
+    # presets are independent, so they train as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=len(BOOSTED_PRESETS)) as pool:
+        fitted = list(pool.map(run, BOOSTED_PRESETS.items()))
     outs = []
-    for name, (rounds, rate, depth) in BOOSTED_PRESETS.items():
-        models = boosting.fit_gbt_ovr(tr, len(classes), rounds, rate, depth)
+    for name, models in fitted:
         pred = boosting.predict_gbt_ovr(models, te, len(classes))
         outs.append(pred.select(F.lit(name).alias("preset"), "app_id", decode(classes)))
     out = outs[0]
