@@ -8,6 +8,8 @@ Arrow-batched forward pass.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -75,15 +77,25 @@ def local_epoch(params, x, y, lr, batch, dropout, seed):
     return params
 
 
+ROWS_PER_WORKER = 50_000
+
+
 def train_regressor(df: DataFrame, features: list[str], label: str, hidden=(64, 32),
                     lr: float = 1e-3, epochs: int = 10, batch: int = 64, dropout: float = 0.2,
                     seed: int = 42, partitions: int | None = None) -> list[np.ndarray]:
-    """Train by local Adam epochs per partition with weight averaging."""
+    """Train by local Adam epochs per partition with weight averaging.
+
+    The label is standardised for training (the output layer is rescaled
+    afterwards).  One worker partition per ``ROWS_PER_WORKER`` rows keeps
+    enough local steps per epoch for averaging to make progress."""
     spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    st = df.agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("m"),
+                F.stddev_pop(label).alias("s")).collect()[0]
+    y_mean, y_std = float(st["m"]), float(st["s"] or 1.0) or 1.0
+    parts = partitions or max(1, math.ceil(st["n"] / ROWS_PER_WORKER))
     data = df.select(*[F.col(f).cast("double") for f in features],
-                     F.col(label).cast("double").alias("_y")).repartition(
-        parts, F.xxhash64(*features, "_y")).persist()
+                     ((F.col(label).cast("double") - y_mean) / y_std).alias("_y")).repartition(
+        parts, F.xxhash64(*features)).persist()
     params = init_weights([len(features), *hidden, 1], seed)
     shapes = [p.shape for p in params]
     for epoch in range(epochs):
@@ -115,6 +127,8 @@ def train_regressor(df: DataFrame, features: list[str], label: str, hidden=(64,
             pos += size
         bc.unpersist()
     data.unpersist()
+    params[-2] = params[-2] * y_std
+    params[-1] = params[-1] * y_std + y_mean
     return params
 
 
