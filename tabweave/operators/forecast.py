@@ -40,14 +40,16 @@ def fit_ar1(df: DataFrame, key: str = "series_key", ds: str = "ds", y: str = "y"
     over consecutive rows; series with too few pairs or constant lag are left out."""
     w = Window.partitionBy(key).orderBy(ds)
     pairs = df.withColumn("_x", F.lag(y).over(w)).where(F.col("_x").isNotNull())
+    # the window's partitioning by series is reused by the aggregate (one shuffle);
+    # the last observation is the latest pair's current value
     stats = pairs.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.covar_pop("_x", y).alias("_sxy"),
-        F.var_pop("_x").alias("_sxx"), F.avg("_x").alias("_mx"), F.avg(y).alias("_my"))
-    last = df.groupBy(key).agg(F.max_by(y, ds).alias("last_y"), F.max(ds).alias("last_ds"))
+        F.var_pop("_x").alias("_sxx"), F.avg("_x").alias("_mx"), F.avg(y).alias("_my"),
+        F.max_by(y, ds).alias("last_y"), F.max(ds).alias("last_ds"))
     fit = stats.where((F.col("_n") >= min_pairs) & (F.col("_sxx") > 0)).select(
-        key, (F.col("_sxy") / F.col("_sxx")).alias("phi"), "_mx", "_my")
-    fit = fit.select(key, "phi", (F.col("_my") - F.col("phi") * F.col("_mx")).alias("c"))
-    return fit.join(last, key)
+        key, (F.col("_sxy") / F.col("_sxx")).alias("phi"), "_mx", "_my", "last_y", "last_ds")
+    return fit.select(key, "phi", (F.col("_my") - F.col("phi") * F.col("_mx")).alias("c"),
+                      "last_ds", "last_y")
 
 
 def forecast_ar1(fit: DataFrame, horizon: int, key: str = "series_key") -> DataFrame:
@@ -93,12 +95,16 @@ def fit_additive(df: DataFrame, key: str = "series_key", ds: str = "ds", y: str
     """Per series: trend with changepoints plus weekly and yearly terms, by
     penalised least squares on grouped normal equations.  Returns (key, start,
     span, start_dow, coef array, sigma, last_ds)."""
-    span_df = df.groupBy(key).agg(F.min(ds).alias("_start"), F.max(ds).alias("last_ds"),
-                                  F.count(F.lit(1)).alias("_n"))
-    span_df = span_df.where(F.col("_n") >= min_days).withColumn(
-        "_span", F.greatest(F.datediff("last_ds", "_start").cast("double"), F.lit(1.0))
-    ).withColumn("_dow", F.dayofweek("_start").cast("double"))
-    rows = df.join(span_df, key)
+    whole = Window.partitionBy(key)
+    # per-series extent as window aggregates: the grouped sums below reuse the
+    # same partitioning, so the series are shuffled once
+    rows = (df.withColumn("_start", F.min(ds).over(whole))
+            .withColumn("last_ds", F.max(ds).over(whole))
+            .withColumn("_n", F.count(F.lit(1)).over(whole))
+            .where(F.col("_n") >= min_days)
+            .withColumn("_span", F.greatest(F.datediff("last_ds", "_start").cast("double"),
+                                            F.lit(1.0)))
+            .withColumn("_dow", F.dayofweek("_start").cast("double")))
     t = F.datediff(F.col(ds), F.col("_start")).cast("double")
     xs = _design(t, F.col("_span"), F.col("_dow"))
     p = len(xs)
