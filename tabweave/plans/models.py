@@ -272,8 +272,9 @@ def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 5 nearest neighbours from grid-hashed projections (one probe
-    round, exact distances)."""
+    """Approximate 5 nearest neighbours from grid-hashed projections: one probe
+    of neighbouring cells (widened only for rows with fewer than five
+    candidates); every reported distance is exact."""
     tr, te = _knn_inputs(spark, data_dir)
     nn = neighbors.nearest(tr, te, "block_id", HOUSE_FEATURES, "label", k=5, exact=False)
     return nn.select("block_id", F.col("rank").cast("int"), "neighbor_id", "distance")
