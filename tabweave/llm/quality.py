@@ -24,7 +24,10 @@ from tabweave.session import table
 
 BUCKETS = 1 << 18
 RATED_PER_GRADE = 4000
-_EPOCHS = 120
+# a document stays when its chance of the best grade reaches this: losing good text weighs more than keeping some poor
+KEPT_CHANCE = 0.2
+_EPOCHS = 300
+_LEAST_DEVIATIONS = 4.5
 
 
 @dataclass
@@ -83,13 +86,31 @@ def fit_grader(documents: DataFrame, ratings: DataFrame, per_grade: int = RATED_
     return _fit(grade, lists)
 
 
+def _telling(feature: np.ndarray, row: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Features whose share differs between the documents above and below some grade beyond chance."""
+    held, found = np.bincount(feature, minlength=BUCKETS), np.zeros(BUCKETS, bool)
+    spread = held * (len(above) - held) / len(above) ** 2
+    for upper in above.T:
+        high, low = max(upper.sum(), 1), max((~upper).sum(), 1)
+        with_it = np.bincount(feature[upper[row]], minlength=BUCKETS)
+        apart = with_it / high - (held - with_it) / low
+        found |= apart ** 2 > _LEAST_DEVIATIONS ** 2 * spread * (1 / high + 1 / low)
+    return found
+
+
 def _fit(grade: np.ndarray, lists: list[np.ndarray]) -> Grader:
-    """Maximum likelihood with a small squared penalty, by full gradients with per-weight steps (Adam)."""
+    """Maximum likelihood with a small squared penalty, by full gradients with per-weight steps (Adam).
+
+    Only features that tell grades apart beyond chance get a weight, so the many neutral
+    words of a long text add up to nothing.
+    """
     lengths = np.array([len(x) for x in lists])
     feature = np.concatenate(lists)
     row = np.repeat(np.arange(len(lists)), lengths)
     steps = max(int(grade.max()), 1)
     above = grade[:, None] > np.arange(steps)[None, :]
+    used = _telling(feature, row, above)[feature]
+    feature, row = feature[used], row[used]
     share = np.clip(above.mean(0), 0.01, 0.99)
     weights, cuts = np.zeros(BUCKETS), np.log((1 - share) / share)
     size = np.concatenate([weights, cuts])
@@ -134,7 +155,7 @@ def grade_documents(documents: DataFrame, grader: Grader) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(grade, schema)
 
 
-def keep_good(documents: DataFrame, grader: Grader, least: float = 0.5) -> DataFrame:
+def keep_good(documents: DataFrame, grader: Grader, least: float = KEPT_CHANCE) -> DataFrame:
     """Rows of ``documents`` whose chance of the best grade is at least ``least``, unchanged."""
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -158,4 +179,4 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     grader = fit_grader(documents, ratings_of(table(spark, data_dir, "labels")))
     return grade_documents(documents, grader).select(
         "doc_id", "expected_grade", F.col("at_least")[0].alias("p_not_toxic"),
-        F.element_at("at_least", -1).alias("p_good"), (F.element_at("at_least", -1) >= 0.5).alias("keep"))
+        F.element_at("at_least", -1).alias("p_good"), (F.element_at("at_least", -1) >= KEPT_CHANCE).alias("keep"))
