@@ -142,11 +142,13 @@ def example_page(seed: int) -> str:
     form = f"<form><label>{_words(rng, 1, 3)}</label><input name=q><p>{_words(rng, 2, 15)}.</p><button>Ok</button></form>"
     marked = lambda part: re.sub(r"<(\w+)", rf"<\1 {LABEL}", part)
     extras = [f"<h2>{_words(rng, 2, 6)}</h2>", f"<ul><li>{_words(rng, 2, 20)}</li><li>{_words(rng, 2, 20)}</li></ul>",
-              f"<blockquote>{_words(rng, 5, 40)}.</blockquote>", f"<pre>{_words(rng, 4, 20)}</pre>",
+              f"<div>{_words(rng, 3, 60)}.</div>", f"<blockquote>{_words(rng, 5, 40)}.</blockquote>", f"<pre>{_words(rng, 4, 20)}</pre>",
               f"<table><tr><td>{_words(rng, 1, 4)}</td><td>{_words(rng, 1, 4)}</td></tr></table>"]
     body = marked(maybe(0.8, f"<h1>{_words(rng, 3, 12)}</h1>") + _paragraphs(rng, 1, 5))
     for _ in range(rng.randint(0, 3)):
         body += maybe(0.3, advert()) + marked(rng.choice(extras) + _paragraphs(rng, 0, 3))
+    for _ in range(rng.choice([0, 0, 1, 2])):
+        body = f"<div>{body}</div>"
     share = _wrapped(rng, _links(rng), 'div class="share"', 'div class="social"')
     comments = _wrapped(rng, f"<h3>{_words(rng, 1, 3)}</h3>" + _paragraphs(rng, 1, 5),
                         'section class="comments"', 'div id="comments"', 'div class="comment-list"', 'div class="responses"')

@@ -91,7 +91,8 @@ def link_quotations(messages: DataFrame, within: tuple[str, ...] = ()) -> DataFr
     a message without id links with nothing; repeated rows are kept.
     """
     links = stored(reply_links(messages, within), "quotation-links")
-    placed = messages.join(links, "message_id", "left").join(_places(links), "message_id", "left")
+    placed = (messages.select("message_id", "role", "text").join(links, "message_id", "left")
+              .join(_places(links), "message_id", "left"))
     return placed.select(
         F.coalesce("conversation_id", "message_id").alias("conversation_id"), F.coalesce("turn", F.lit(0)).alias("turn"),
         "message_id", "parent_id", "role", own_words(F.col("text")).alias("text"))
