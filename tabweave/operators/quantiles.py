@@ -1,83 +1,86 @@
 """Exact and approximate order statistics without sorting a column on one task.
 
-``kth_value`` narrows equal-width value histograms (one small aggregate per
-round) until the bucket holding the k-th value is small, then orders only
-that bucket.  Memory never depends on the number of distinct values, unlike
-Spark's exact ``percentile`` aggregate.
+``kth_values`` narrows equal-width value histograms until the bucket of the wanted value
+holds no other.  One small aggregate a round serves all columns, and memory never depends
+on the number of rows or distinct values, unlike Spark's exact ``percentile`` aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.values import present
 
 _BUCKETS = 4096
-_FINAL_ROWS = 200_000
+_INF = float("inf")
+
+
+def _bucket(v: Column, lo: float, hi: float) -> Column:
+    """Number of the equal-width bucket between ``lo`` and ``hi``; infinite values have their own."""
+    unit = 0.5 if math.isinf(hi - lo) else 1.0
+    share = (v * unit - lo * unit) / (hi * unit - lo * unit) if hi > lo else F.lit(0.0)
+    finite = F.least(F.floor(share * _BUCKETS), F.lit(_BUCKETS - 1))
+    return F.when(v == -_INF, -1).when(v == _INF, _BUCKETS).otherwise(finite).cast("int")
+
+
+def kth_values(df: DataFrame, wanted: list[tuple[str, int]]) -> list[float | None]:
+    """For each (column, k) the k-th smallest (from 1) present value as a double, or None."""
+    cols = sorted({c for c, _ in wanted})
+    values = df.select(*[F.when(present(F.col(c), df.schema[c].dataType), F.col(c).cast("double")).alias(f"v{i}")
+                         for i, c in enumerate(cols)]).persist()
+    ends = values.agg(*[f(F.when(F.abs(v) < _INF, v)) for i in range(len(cols)) for v in [F.col(f"v{i}")]
+                        for f in (F.min, F.max)], *[F.count(f"v{i}") for i in range(len(cols))]).collect()[0]
+    found: list[float | None] = [None] * len(wanted)
+    left = {}
+    for t, (c, k) in enumerate(wanted):
+        i = cols.index(c)
+        if 1 <= k <= ends[2 * len(cols) + i]:
+            left[t] = (F.col(f"v{i}"), k, ends[2 * i] or 0.0, ends[2 * i + 1] or 0.0)
+    narrowed = False
+    while left:
+        parts = [F.when(v.between(lo, hi) if narrowed else v.isNotNull(),
+                        F.struct(F.lit(t).alias("t"), v.alias("v"), _bucket(v, lo, hi).alias("b")))
+                 for t, (v, _, lo, hi) in left.items()]
+        rows = values.select(F.explode(F.array_compact(F.array(*parts))).alias("p")).select("p.*")
+        hist = rows.groupBy("t", "b").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
+                                          F.max("v").alias("hi")).orderBy("t", "b").collect()
+        for t, (v, k, _, _) in list(left.items()):
+            for r in hist:
+                if r["t"] == t:
+                    if k <= r["n"]:
+                        left[t] = (v, k, r["lo"], r["hi"])
+                        break
+                    k -= r["n"]
+            if left[t][2] == left[t][3]:
+                found[t] = left.pop(t)[2]
+        narrowed = True
+    values.unpersist()
+    return found
 
 
 def kth_value(df: DataFrame, col: str, k: int) -> float | None:
     """The k-th smallest (1-based) present value of ``col`` as a double."""
-    v = F.col("_v")
-    base = df.select(F.col(col).cast("double").alias("_v")).where(
-        present(F.col("_v"), df.schema[col].dataType))
-    lo, hi, remaining = None, None, k
-    while True:
-        region = base if lo is None else base.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
-        st = region.agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"),
-                        F.max(v).alias("hi")).collect()[0]
-        if st["n"] == 0 or remaining > st["n"] or remaining < 1:
-            return None
-        if st["lo"] == st["hi"]:
-            return st["lo"]
-        if st["n"] <= _FINAL_ROWS:
-            row = region.orderBy(v).offset(remaining - 1).limit(1).collect()
-            return row[0]["_v"] if row else None
-        lo, hi = st["lo"], st["hi"]
-        width = (hi - lo) / _BUCKETS
-        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(_BUCKETS - 1))
-        hist = sorted(region.groupBy(bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).collect(),
-            key=lambda r: r["b"])
-        for r in hist:
-            if remaining <= r["n"]:
-                lo, hi = r["lo"], r["hi"]
-                break
-            remaining -= r["n"]
+    return kth_values(df, [(col, k)])[0]
 
 
 def exact_median(df: DataFrame, col: str) -> tuple[float | None, int]:
     """Median of present values (mean of the two middle ones for an even
     count) and the number of present values."""
-    n = df.where(present(F.col(col), df.schema[col].dataType)).count()
-    if n == 0:
-        return None, 0
-    a = kth_value(df, col, (n + 1) // 2)
-    b = a if n % 2 == 1 else kth_value(df, col, n // 2 + 1)
-    return (a + b) / 2.0, n
+    return exact_medians(df, [col])[col]
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, int]]:
-    """Exact medians of many columns.  Columns with few present values share one
-    ``median`` aggregate (its buffer is bounded by that count); larger ones use
-    histogram narrowing so no task holds a whole column."""
+    """Exact medians of many columns, with the number of present values of each."""
     if not cols:
         return {}
-    counts = df.agg(*[F.count(F.when(present(F.col(c), df.schema[c].dataType), 1)).alias(f"n{i}")
-                      for i, c in enumerate(cols)]).collect()[0]
-    n = {c: counts[f"n{i}"] for i, c in enumerate(cols)}
-    small = [c for c in cols if 0 < n[c] <= _FINAL_ROWS]
-    out = {c: (None, 0) for c in cols if n[c] == 0}
-    if small:
-        row = df.agg(*[F.median(F.when(present(F.col(c), df.schema[c].dataType),
-                                       F.col(c).cast("double"))).alias(f"m{i}")
-                       for i, c in enumerate(small)]).collect()[0]
-        out.update({c: (row[f"m{i}"], n[c]) for i, c in enumerate(small)})
-    for c in cols:
-        if c not in out:
-            out[c] = exact_median(df, c)
-    return out
+    counts = df.agg(*[F.count(F.when(present(F.col(c), df.schema[c].dataType), 1)) for c in cols]).collect()[0]
+    middles = [(c, k) for c, n in zip(cols, counts) for k in ((n + 1) // 2, n // 2 + 1)]
+    values = kth_values(df, middles)
+    return {c: (None, 0) if n == 0 else ((values[2 * i] + values[2 * i + 1]) / 2.0 if n % 2 == 0 else values[2 * i], n)
+            for i, (c, n) in enumerate(zip(cols, counts))}
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 100_000) -> dict:
