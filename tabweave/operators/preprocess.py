@@ -125,11 +125,11 @@ def fit_tfidf(df: DataFrame, col: str, max_features: int = 100,
     """Vocabulary (top terms by total count, ties by term) and smoothed idf."""
     stop_words = english_stop_words() if stop_words is None else stop_words
     n = df.count()
-    terms = df.select(F.monotonically_increasing_id().alias("_r"),
-                      F.explode(tokens(F.col(col), stop_words)).alias("term"))
-    per_row = terms.groupBy("_r", "term").count()
-    totals = per_row.groupBy("term").agg(F.sum("count").alias("total"),
-                                         F.count(F.lit(1)).alias("df"))
+    said = tokens(F.col(col), stop_words)
+    once = lambda total, rows: lambda t: F.struct(t.alias("term"), F.lit(total).alias("total"), F.lit(rows).alias("df"))
+    terms = df.select(F.explode(F.concat(F.transform(said, once(1, 0)), F.transform(F.array_distinct(said), once(0, 1))))
+                      .alias("t")).select("t.*")
+    totals = terms.groupBy("term").agg(F.sum("total").alias("total"), F.sum("df").alias("df"))
     top = totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features).collect()
     vocab = sorted(r["term"] for r in top)
     dfs = {r["term"]: r["df"] for r in top}
