@@ -33,23 +33,18 @@ def exact_percentile(df: DataFrame, col: str, q: float) -> float:
     """Percentile with linear interpolation between order statistics."""
     n = df.where(F.col(col).isNotNull()).count()
     pos = q * (n - 1)
-    lo = quantiles.kth_value(df, col, math.floor(pos) + 1)
-    hi = quantiles.kth_value(df, col, math.ceil(pos) + 1)
+    lo, hi = quantiles.kth_values(df, [(col, math.floor(pos) + 1), (col, math.ceil(pos) + 1)])
     return lo + (pos - math.floor(pos)) * (hi - lo)
 
 
 # ------------------------------------------------------------ data splits ----
 
-ROWS_PER_PARTITION = 200_000
+def spread(df: DataFrame) -> DataFrame:
+    """The rows over as many partitions as tasks can run at once, or more where there are more."""
+    parts = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(parts)
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """About one partition per 200,000 rows, so iterative learners on small
-    tables do not pay for many near-empty tasks on every pass."""
-    n = df.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df.repartition(parts)
-
 def loan_split(spark: SparkSession, data_dir: str):
     """Labelled loans split at the 80th percentile of app_id, features filled
     with training medians (has_cosigner: false); labels indexed in sorted order."""
@@ -67,7 +62,7 @@ def loan_split(spark: SparkSession, data_dir: str):
                          *[pp.fill_numeric(c, med[c]).alias(c) for c in nums],
                          F.coalesce(F.col("has_cosigner"), F.lit(False)).cast("double")
                          .alias("has_cosigner"))
-    train = sized(prep(train_raw)).persist()
+    train = spread(prep(train_raw)).persist()
     test = prep(labelled.where(F.col("app_id") >= F.lit(cut)))
     return train, test, classes
 
@@ -84,7 +79,7 @@ def house_split(spark: SparkSession, data_dir: str):
     def prep(df):
         return df.select("block_id", F.col("med_house_val").alias("label"),
                          *[pp.fill_numeric(c, med[c]).alias(c) for c in HOUSE_FEATURES])
-    return sized(prep(train_raw)).persist(), prep(has_y.where(F.col("block_id") >= F.lit(cut)))
+    return spread(prep(train_raw)).persist(), prep(has_y.where(F.col("block_id") >= F.lit(cut)))
 
 
 def complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +345,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     its preprocessor, load both back and score every loan; the scores are
     written as a table."""
     loans = table(spark, data_dir, "loan_applications")
-    fitted, _ = fit_loan_preprocessor(loans, exclude=["app_id"])
+    fitted, _ = fit_loan_preprocessor(loans, exclude=["app_id", "repaid"])
     train = below_median(loans, "app_id").where(F.col("outcome").isNotNull())
     classes = [r[0] for r in train.select("outcome").distinct().orderBy("outcome").collect()]
     model, _ = train_loan_classifier(train, fitted, classes)
