@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave.models import linear
-from tabweave.operators import preprocess as pp, quantiles, sampling
+from tabweave.operators import preprocess as pp, quantiles, sampling, selection
 from tabweave.plans import ingest, models, profiling, splits, streams
 from tabweave.sources import landed
+from tabweave.sources.tables import KeyedTable
 
 
 def test_exact_size_sample_is_stable_under_repartitioning(spark, sf_dir):
@@ -54,17 +55,52 @@ def test_stratified_split_and_folds_balance(spark, sf_dir):
 
 def test_kth_value_narrowing_matches_numpy(spark, monkeypatch):
     rng = np.random.default_rng(1)
-    vals = np.concatenate([rng.normal(size=3000), np.full(2000, 5.0), rng.pareto(1.0, 500)])
+    vals = np.concatenate([rng.normal(size=3000), np.full(1995, 5.0), rng.pareto(1.0, 500),
+                           [np.inf, np.inf, -np.inf, 1.7e308, -1.7e308]])
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    monkeypatch.setattr(quantiles, "_FINAL_ROWS", 100)
     monkeypatch.setattr(quantiles, "_BUCKETS", 16)
     s = np.sort(vals)
-    for k in (1, 777, 3500, 5500):
+    for k in (1, 2, 777, 3500, 5498, 5500):
         assert quantiles.kth_value(df, "x", k) == s[k - 1]
     med, n = quantiles.exact_median(df, "x")
     assert n == len(vals) and med == pytest.approx(float(np.median(vals)))
 
 
+def test_document_frequency_counts_rows(spark):
+    rows = [("loan loan loan",), ("house",), ("house car",), (None,)]
+    fitted = pp.fit_tfidf(spark.createDataFrame(rows, "notes string"), "notes")
+    assert fitted["idf"] == pytest.approx({"car": np.log(5 / 2) + 1, "house": np.log(5 / 3) + 1, "loan": np.log(5 / 2) + 1})
+
+
+def test_linear_fits_of_many_tables_do_not_mix(spark):
+    fit = selection.regression_zoo(4)["linear_regression"].fit
+    for slope in range(1, 13):
+        data = spark.createDataFrame([(float(x), float(slope * x)) for x in range(4)], "x double, label double")
+        assert fit(data, ["x"], {})[1][0] == pytest.approx(slope)
+
+
+def test_trials_that_finish_later_reach_the_run_log(spark, tmp_path):
+    trials = spark.createDataFrame(
+        [("s", 0, "M", "{}", 1.0, "COMPLETE", None, None), ("s", 1, "M", "{}", None, "RUNNING", None, None)],
+        "study string, trial_number long, model string, params string, value double, state string, "
+        "started_at timestamp, finished_at timestamp")
+    path = str(tmp_path / "log")
+    for state, wanted in (("RUNNING", {0}), ("COMPLETE", {0, 1}), ("COMPLETE", {0, 1})):
+        seen = trials.withColumn("state", F.when(F.col("trial_number") == 1, state).otherwise("FAIL"))
+        log = ingest.append_run_log(spark, seen, path)
+        rows = log.read().collect()
+        assert len(rows) == len(wanted) and {r.trial_number for r in rows} == wanted
+
+
+def test_a_merge_that_stopped_leaves_the_last_version(spark, tmp_path):
+    target = KeyedTable(spark, str(tmp_path / "table"), ["k"], "at")
+    target.merge(spark.createDataFrame([(1, 1, "old"), (2, 1, "old")], "k long, at long, v string"))
+    (tmp_path / "table" / "v000002").mkdir()
+    assert target.current() == 1
+    target.merge(spark.createDataFrame([(1, 2, "new")], "k long, at long, v string"))
+    assert {r.k: r.v for r in target.read().collect()} == {1: "new", 2: "old"}
+
+
 def test_landed_csv_matches_python_csv_reader(spark, sf_dir):
     files = spark.read.parquet(f"{sf_dir}/landed_files.parquet")
     got = ingest.scan_csv_hinted(spark, sf_dir).toPandas()
