@@ -98,9 +98,10 @@ def _spots(masks: list[tuple[int, ...]], field: np.ndarray, bits: int):
             order = np.argsort(place, kind="stable")
             seed, place = seed[order].view(np.int64), place[order]
             text = np.searchsorted(starts, place, "right") - 1
-            cuts = np.flatnonzero(np.r_[True, (np.diff(place) > WINDOW) | (np.diff(text) > 0)]) if len(place) else []
+            apart = (np.diff(place, prepend=-WINDOW - 1) > WINDOW) | (np.diff(text, prepend=-1) > 0)
+            cuts = np.flatnonzero(apart)
             out: list[list] = [[], [], [], [], []]
-            for a, z in zip(cuts, [*cuts[1:], len(place)], strict=True):
+            for a, z in zip(cuts, np.flatnonzero(np.append(apart[1:], len(place) > 0)) + 1, strict=True):
                 first = max(starts[text[a]], place[a] - WINDOW)
                 last = min(starts[text[a] + 1], place[z - 1] + 2 * WINDOW)
                 for column, value in zip(out, (text[a], first, codes[first:last].view(np.int64), seed[a:z], place[a:z]),
