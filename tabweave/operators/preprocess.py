@@ -26,6 +26,8 @@ from tabweave.operators.stats import top_k_per_group
 MISSING = "__MISSING__"
 # prefix given to a kept key column whose name is also an output feature
 KEY_PREFIX = "__key__"
+# prefix of the array column that holds the TF-IDF weights of a text column
+TEXT_PREFIX = "__text__"
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 ROLE_BLOCK = {"numeric": "num", "categorical_low": "cat_ohe", "bool": "cat_ohe",
               "categorical_high": "cat_ord", "datetime": "dt", "text": "text"}
@@ -151,6 +153,27 @@ def tfidf_long(df: DataFrame, key_cols: list[str], col: str, fitted: dict) -> Da
                            (F.col("w") / norm).alias("weight"))
 
 
+def with_text_weights(df: DataFrame, texts: dict[str, dict]) -> DataFrame:
+    """Add for each text column an array of unit-length TF-IDF weights, terms ascending; all 0
+    for a text without vocabulary terms.
+
+    The vocabulary terms of a text are first joined to one string, in which each term is
+    counted by what its removal shortens."""
+    for col, fitted in texts.items():
+        name, terms = TEXT_PREFIX + col, sorted(fitted["vocab"])
+        if not terms:
+            df = df.withColumn(name, F.array().cast("array<double>"))
+            continue
+        kept = F.filter(tokens(F.col(col), []), lambda t: t.isin(terms))
+        df = df.withColumn(name, F.concat(F.lit(" "), F.array_join(kept, "  "), F.lit(" ")))
+        counts = [(F.length(name) - F.length(F.replace(F.col(name), F.lit(f" {t} "), F.lit("")))) / (len(t) + 2) for t in terms]
+        df = df.withColumn(name, F.array(*[n * fitted["idf"][t] for n, t in zip(counts, terms)]))
+        norm = F.sqrt(F.aggregate(name, F.lit(0.0), lambda total, w: total + w * w))
+        df = df.withColumn("__norm", F.when(norm > 0, norm).otherwise(1.0))
+        df = df.withColumn(name, F.transform(name, lambda w: w / F.col("__norm"))).drop("__norm")
+    return df
+
+
 # ------------------------------------------------------------ preprocessor ----
 
 @dataclass
@@ -198,13 +221,22 @@ class FittedPreprocessor:
                 for part in dates.EXTRACT_PARTS:
                     out[f"{s.column}__{part}"] = F.coalesce(
                         dates.date_part(ts, part).cast("double"), F.lit(0.0))
+            elif s.block == "text" and include_text:
+                for i, term in enumerate(sorted(p["vocab"])):
+                    out[f"{s.column}__{term}"] = F.element_at(F.col(TEXT_PREFIX + s.column), i + 1)
         return out
 
+    def with_texts(self, df: DataFrame) -> DataFrame:
+        """``df`` with the weight arrays that the text features are taken from."""
+        return with_text_weights(df, {s.column: s.params for s in self.specs if s.block == "text"})
+
     def transform(self, df: DataFrame, keep: list[str] | None = None,
                   blocks: set[str] | None = None) -> DataFrame:
         """Wide output: ``keep`` columns followed by the feature columns."""
         specs = self.specs if blocks is None else [s for s in self.specs if s.block in blocks]
-        feats = FittedPreprocessor(specs, self.target).outputs(df)
+        chosen = FittedPreprocessor(specs, self.target)
+        df = chosen.with_texts(df)
+        feats = chosen.outputs(df)
         keep = [F.col(k).alias(KEY_PREFIX + k if k in feats else k) for k in (keep or [])]
         return df.select(*keep, *[c.alias(n) for n, c in feats.items()])
 
@@ -239,6 +271,31 @@ class FittedPreprocessor:
         return FittedPreprocessor([ColumnSpec(**s) for s in doc["specs"]], doc["target"])
 
 
+def missing_column(df: DataFrame, c: str, block: str) -> Column:
+    """Whether a value counts as missing for its block: null, NaN, or text that is no date."""
+    if block == "dt":
+        return dates.as_timestamp(F.col(c), df.schema[c].dataType).isNull()
+    return ~present(F.col(c), df.schema[c].dataType)
+
+
+def compare_rows(fitted: FittedPreprocessor, rows: DataFrame) -> list[tuple]:
+    """(column, block, missing share when fitted, missing share of ``rows``, share of values that
+    are new, mean of the scaled values) for each column with a block, in one aggregate."""
+    specs = [s for s in fitted.specs if s.block]
+    share = lambda flag: F.avg(flag.cast("double"))
+    aggs = []
+    for s in specs:
+        absent, nothing = missing_column(rows, s.column, s.block), F.lit(None).cast("double")
+        unseen = shift = nothing
+        if s.block in ("cat_ohe", "cat_ord"):
+            unseen = share(F.when(~absent, ordinal_code(category_text(rows, s.column), s.params["categories"]) < 0))
+        if s.block == "num":
+            shift = F.avg(scaled(s.column, s.params["median"], s.params["mean"], s.params["std"]))
+        aggs += [share(absent), unseen, shift]
+    found = rows.agg(*[a.alias(f"a{i}") for i, a in enumerate(aggs)]).collect()[0]
+    return [(s.column, s.block, s.params["missing_frac"], *found[3 * i:3 * i + 3]) for i, s in enumerate(specs)]
+
+
 def fit_preprocessor(train: DataFrame, roles: dict[str, str], target: str | None = None,
                      include_datetime: bool = True, include_text: bool = False,
                      text_max_features: int = 100) -> FittedPreprocessor:
@@ -279,6 +336,11 @@ def fit_preprocessor(train: DataFrame, roles: dict[str, str], target: str | None
                                                      "idf": fitted["idf"]}))
         else:
             specs.append(ColumnSpec(c, roles[c], b))
+    fitted = [s for s in specs if s.block]
+    if fitted:
+        shares = train.agg(*[F.avg(missing_column(train, s.column, s.block).cast("double")) for s in fitted]).collect()[0]
+        for s, share in zip(fitted, shares):
+            s.params["missing_frac"] = share
     return FittedPreprocessor(specs, target)
 
 

@@ -121,10 +121,11 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_loan_preprocessor(df: DataFrame, target: str = "outcome", include_datetime: bool = True,
-                          exclude: list[str] | None = None) -> tuple[pp.FittedPreprocessor, dict]:
-    """Roles from the whole table, statistics from app_id-below-median rows;
-    ``exclude`` columns (such as identifiers) get no role."""
-    roles = {r["column"]: r["role"] for r in column_roles_of(df, LOANS_KEY, target).collect()
+                          exclude: list[str] | None = None,
+                          judged: DataFrame | None = None) -> tuple[pp.FittedPreprocessor, dict]:
+    """Roles from the whole table or from ``judged``, statistics from app_id-below-median
+    rows; ``exclude`` columns (such as identifiers) get no role."""
+    roles = {r["column"]: r["role"] for r in column_roles_of(judged or df, LOANS_KEY, target).collect()
              if r["column"] not in (exclude or [])}
     fitted = pp.fit_preprocessor(below_median(df, "app_id"), roles, target,
                                  include_datetime=include_datetime)
@@ -145,17 +146,56 @@ def fit_save_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "column string, role string, block string, n_outputs int")
 
 
+def _saved_and_new_rows(spark: SparkSession, df: DataFrame, job: str) -> tuple[pp.FittedPreprocessor, DataFrame]:
+    """A preprocessor fitted on the loans below the median app_id, saved and loaded, and the other loans."""
+    fitted, _ = fit_loan_preprocessor(df, judged=below_median(df, "app_id"))
+    out = run_dir(spark, job)
+    fitted.save(spark, f"{out}/preprocessor")
+    med, _ = quantiles.exact_median(df, "app_id")
+    return pp.FittedPreprocessor.load(spark, f"{out}/preprocessor"), df.where(F.col("app_id") >= F.lit(med))
+
+
 def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a saved preprocessor (numeric, one-hot and ordinal blocks) to the
-    loans at or above the median app_id, in long form, without refitting."""
+    """Apply a saved preprocessor to the loans at or above the median app_id, in long form, without refitting."""
+    loaded, new_rows = _saved_and_new_rows(spark, _loans(spark, data_dir), "apply_saved_preprocessor")
+    return loaded.transform_long(new_rows, ["app_id"])
+
+
+def check_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the loans at or above the median app_id differ from those a saved preprocessor was
+    fitted on: missing shares, values never seen and shifted means, column by column."""
+    loaded, new_rows = _saved_and_new_rows(spark, _loans(spark, data_dir), "check_new_rows")
+    return spark.createDataFrame(
+        pp.compare_rows(loaded, new_rows),
+        "column string, block string, fit_missing_frac double, new_missing_frac double, unseen_frac double, mean_shift double")
+
+
+BLOCK_ORDER = ["num", "cat_ohe", "cat_ord", "dt"]
+
+
+def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans as a training matrix: feature array, TF-IDF array of the free text, label index.
+
+    The preprocessor, the feature names in array order and the matrix are written as tables."""
     df = _loans(spark, data_dir)
-    fitted, _ = fit_loan_preprocessor(df)
-    out = run_dir(spark, "apply_saved_preprocessor")
+    roles = {r["column"]: r["role"] for r in column_roles_of(df, LOANS_KEY, "outcome").collect()
+             if r["column"] not in ("app_id", "repaid")}
+    fitted = pp.fit_preprocessor(df, roles, "outcome", include_text=True)
+    # within a block, columns keep the order of the table, flags last
+    order = lambda s: (BLOCK_ORDER.index(s.block), roles[s.column] == "bool")
+    blocks = pp.FittedPreprocessor(sorted((s for s in fitted.specs if s.block in BLOCK_ORDER), key=order), "outcome")
+    texts = [s for s in fitted.specs if s.block == "text"]
+    out = run_dir(spark, "build_feature_matrix")
     fitted.save(spark, f"{out}/preprocessor")
-    loaded = pp.FittedPreprocessor.load(spark, f"{out}/preprocessor")
-    med, _ = quantiles.exact_median(df, "app_id")
-    new_rows = df.where(F.col("app_id") >= F.lit(med))
-    return loaded.transform_long(new_rows, ["app_id"], {"num", "cat_ohe", "cat_ord"})
+    names = [*blocks.feature_names(df), *[f"{s.column}__{t}" for s in texts for t in sorted(s.params["vocab"])]]
+    spark.createDataFrame([*enumerate(names)], "position long, feature string").write.parquet(f"{out}/names")
+    labelled, _ = pp.encode_labels(fitted.with_texts(df), "outcome")
+    weights = [F.col(pp.TEXT_PREFIX + s.column) for s in texts]
+    labelled.select(
+        "app_id", F.array(*blocks.outputs(df).values()).alias("features"),
+        (F.concat(*weights) if weights else F.array().cast("array<double>")).alias("text_features"),
+        "label_index").write.parquet(f"{out}/matrix")
+    return spark.read.parquet(f"{out}/matrix")
 
 
 DATE_EXTRACT_PARTS = dates.EXTRACT_PARTS
