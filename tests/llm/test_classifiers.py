@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabweave.llm import language, quality
-from tests.llm.rows import ODD_TEXTS, documents
+from llm.rows import ODD_TEXTS, documents
 
 
 def test_language_of_held_out_documents(spark, sf_dir):

@@ -1,7 +1,7 @@
 import random
 
 from tabweave.llm import decontamination
-from tests.llm.rows import ODD_TEXTS, documents, sentence
+from llm.rows import ODD_TEXTS, documents, sentence
 
 
 def test_passages_are_found_with_replaced_words(spark):

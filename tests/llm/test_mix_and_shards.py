@@ -3,7 +3,7 @@ from collections import Counter
 from fractions import Fraction
 
 from tabweave.llm import mixing, sharding
-from tests.llm.rows import ODD_TEXTS, documents, sentence
+from llm.rows import ODD_TEXTS, documents, sentence
 
 
 def _targets(sizes, most):
