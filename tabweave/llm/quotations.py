@@ -67,18 +67,16 @@ def reply_links(messages: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
 
 def _places(links: DataFrame) -> DataFrame:
     """(message_id, conversation_id, turn) of every reply: where its chain of parents begins, and its length."""
-    chain = stored(links.select("message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).alias("turn")),
-                   "quotation-chains")
-    while True:
+    chain = stored(links.select("message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).alias("turn"),
+                                F.lit(True).alias("open")), "quotation-chains")
+    while chain.where("open").limit(1).count():
         above = chain.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("top"),
                              F.col("turn").alias("more"))
-        longer = stored(chain.join(above, "conversation_id", "left").select(
+        longer = chain.where("open").join(above, "conversation_id", "left").select(
             "message_id", F.coalesce("top", "conversation_id").alias("conversation_id"),
-            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"), F.col("top").isNotNull().alias("moved")),
-            "quotation-chains")
-        chain = longer.drop("moved")
-        if not longer.where("moved").limit(1).count():
-            return chain
+            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"), F.col("top").isNotNull().alias("open"))
+        chain = stored(longer.union(chain.where("NOT open")), "quotation-chains")
+    return chain.drop("open")
 
 
 def link_quotations(messages: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
