@@ -1,6 +1,7 @@
 """Approximate nearest vectors by a permutation index.
 
-A bounded sample of vectors serves as pivots.  Every vector is represented by the order
+Pivots come from a bounded sample of the vectors, few of them from any one group of near
+copies, which would say nothing about the other vectors.  Every vector is represented by the order
 of its nearest pivots and posted in the inverted files of the first few.  A query visits
 the files of its own nearest pivots, ranks what it finds there by the footrule distance
 between the two pivot orders, and compares the best with the original vectors.
@@ -24,7 +25,8 @@ from tabweave.session import table
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Settings: pivots in all, length of a pivot order, files a vector is posted in, files a
+    """Settings: pivots in all, vectors sampled for each, how many pivots may have a cosine above
+    ``alike`` to one another, length of a pivot order, files a vector is posted in, files a
     query visits, share of a visited block (and least number) that is compared with the
     original vectors, and rows that a block of a file holds on average.
 
@@ -32,10 +34,13 @@ class PermutationIndex:
     """
 
     pivots: int = 128
+    sampled: int = 16
+    alike_most: int = 8
+    alike: float = 0.8
     order: int = 64
     posted: int = 6
     visited: int = 24
-    compared: float = 0.2
+    compared: float = 0.35
     compared_least: int = 200
     block_rows: int = 20_000
 
@@ -47,6 +52,21 @@ def _usable(vectors: DataFrame) -> DataFrame:
             .where(F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)))
 
 
+def _pivots(sample: np.ndarray, index: PermutationIndex) -> np.ndarray:
+    """Pivots of length one: the first sampled vectors that have few like them among those taken before.
+
+    Where these are too few, the first of the others fill up the number.
+    """
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    taken, others = [], []
+    for i, vector in enumerate(unit):
+        if len(taken) == index.pivots:
+            break
+        crowded = (unit[taken] @ vector > index.alike).sum() >= index.alike_most
+        (others if crowded else taken).append(i)
+    return unit[taken + others[:index.pivots - len(taken)]]
+
+
 def _orders(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
     """Add ``pivots``, the numbers of each vector's nearest pivots, nearest first."""
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +126,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, index: Permutati
     same = Window.partitionBy("embedding").orderBy("vec_id")
     posted = stored(usable.where(F.size("embedding") == width[0]).withColumn("n", F.row_number().over(same))
                     .where(F.col("n") <= k + 1).drop("n"), "nearest-vectors")
-    sample = posted.orderBy(F.xxhash64("vec_id"), "vec_id").limit(index.pivots).toPandas()
-    pivots = np.stack(sample["embedding"].to_numpy())
-    pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    sample = posted.orderBy(F.xxhash64("vec_id"), "vec_id").limit(index.pivots * index.sampled)
+    pivots = _pivots(np.stack(sample.toPandas()["embedding"].to_numpy()), index)
     length = min(index.order, len(pivots))
     posts = _orders(posted, pivots, length).withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted)))
     posts = stored(posts, "nearest-posts")

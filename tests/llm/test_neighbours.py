@@ -23,6 +23,23 @@ def test_recall_against_comparison_with_all(spark):
     assert found >= 0.9 * 300
 
 
+def test_recall_beside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(30_000, 64))
+    vectors[::3] = vectors[0] + 0.05 * rng.normal(size=(10_000, 64))
+    vectors = vectors.astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    table = _table(spark, vectors.tolist())
+    rows = nearest(table, table.where("vec_id % 200 < 2")).toPandas()
+    recall = {True: [], False: []}
+    for query, mine in rows.groupby("query_id")["vec_id"]:
+        score = unit @ unit[query]
+        score[query] = -2
+        recall[query % 3 == 0].append(len(set(mine) & set(np.argsort(-score)[:5].tolist())) / 5)
+    assert len(recall[True]) + len(recall[False]) == 300
+    assert np.mean(recall[True]) >= 0.9 and np.mean(recall[False]) >= 0.9, {k: np.mean(v) for k, v in recall.items()}
+
+
 def test_ties_and_vectors_that_take_no_part(spark):
     vectors = [[1.0, 0.0]] * 9 + [None, [0.0, 0.0], [float("nan"), 1.0], [1.0, None], [float("inf"), 1.0], [1.0], [0.0, 2.0]]
     table = _table(spark, vectors)
