@@ -1,9 +1,13 @@
 import hashlib
+from functools import cache
+
+import pytest
 
 from tabweave.llm import main_text, warc
 from tabweave.llm.page_blocks import blocks, example_page
 from tabweave.session import run_dir
 
+LABELLER = cache(main_text.example_labeller)
 PAGES = "page_id long, url string, html string, text string"
 
 
@@ -32,6 +36,30 @@ def test_main_text_of_odd_pages(spark):
     assert texts[5][1] == "Deep text stands here."
 
 
+PROSE = "The river rose twice that spring, and the lower fields stood under water until May."
+ARTICLE = f"<p>{PROSE}</p><p>Nobody in the village had seen anything like it, said the miller.</p>"
+TEXT = PROSE + "\nNobody in the village had seen anything like it, said the miller."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<html><head><title>t</title><article>{ARTICLE}</article></html>", TEXT),
+    (f"<title>t</title>{PROSE}", PROSE),
+    (f"<div class='loaded has-sidebar'><article>{ARTICLE}</article><div class=sidebar><ul><li><a href=/>More</a></ul></div></div>", TEXT),
+    (f"<body class='with-footer main-menu-open'><main>{ARTICLE}</main><footer>&copy; 2020 Mill Press</footer>", TEXT),
+    (f"<article><header><h1>High water</h1></header>{ARTICLE}</article><footer>About us</footer>", "High water\n" + TEXT),
+    (f"<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><h1>High water</h1>{ARTICLE}<p>&copy; 2020 Mill Press</p>", "High water\n" + TEXT),
+    (f"<table><tr><td><a href=/>Home</a><br><a href=/a>About us</a><td><h1>High water</h1>{ARTICLE}</table>", "High water\n" + TEXT),
+    (f"<div class=content><nav><a href=/>Home</a></nav><div class=post>{ARTICLE}<div class=post-comments><p>So sad to read.</p></div></div></div>", TEXT),
+])
+def test_main_text_of_pages_written_by_hand(html, text):
+    found = LABELLER().main_blocks(blocks(html))
+    assert "\n".join(b.text for b in found) == text
+
+
+def test_table_without_pages(spark):
+    assert main_text.main_text(spark.createDataFrame([], PAGES), LABELLER()).count() == 0
+
+
 def test_archives_give_every_payload_back(spark):
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     htmls = [None, "", "short", "short", "é" * 60, "é" * 60, "é" * 60, f"<pre>{quoted * 3}</pre>", quoted + "x" * 100,
