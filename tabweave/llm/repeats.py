@@ -3,7 +3,8 @@
 Documents come in batches.  Each batch gets its own suffix array: sampled suffixes, sorted so that
 equal beginnings stand together.  The array is scanned against every level that earlier batches
 left; beginnings found twice are the candidates for long matches.  Levels of equal size are merged,
-so each suffix is sorted again only a logarithmic number of times.
+so each suffix is sorted again only a logarithmic number of times.  Beginnings are sorted by their
+hashes: a scan only needs equal ones side by side.
 
 The sample misses no match: the suffix that stands for a passage (a window of ``length`` bytes) is
 chosen by the window's bytes alone, so equal windows choose equal suffixes.  Each sampled suffix
@@ -14,9 +15,9 @@ are compared.  Only hashes, places and the texts around such edges are shuffled
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from tabweave.llm.storage import stored
 from tabweave.session import table
 
 PIECE = 1 << 20
+FIELD_WORDS = 1 << 20  # 64 bits each
 TEXT = ["id", "size"]  # a text is known by its hash and its length
 RUN = "id long, size long, first long, at long, last long"
 
@@ -35,12 +37,13 @@ RUN = "id long, size long, first long, at long, last long"
 @dataclass(frozen=True)
 class RepeatSettings:
     """Bytes of a passage that counts as repeated, bytes by which suffixes are sorted, batches in
-    which a whole table is added, and windows in the runs into which edges of matches are cut."""
+    which a whole table is added, and windows in the runs into which edges of matches are cut before
+    single windows are compared."""
 
     length: int = 200
     head: int = 32
     batches: int = 4
-    runs: tuple[int, ...] = (16, 1)
+    runs: tuple[int, ...] = (16,)
 
 
 def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, length: int, head: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -83,9 +86,9 @@ def _signed(hashes: list[int]) -> pa.Array:
     return pa.array(np.array(hashes, np.uint64).view(np.int64))
 
 
-def _suffixes(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The sampled suffixes of all texts: core (hash of the first bytes), cover (hash of all bytes
-    of its windows) and place."""
+def _suffixes(texts: DataFrame, settings: RepeatSettings, places: bool) -> DataFrame:
+    """The sampled suffixes of all texts: core (hash of the first bytes) and, with ``places``,
+    cover (hash of all bytes of its windows) and place."""
     length, head = settings.length, settings.head
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,19 +101,37 @@ def _suffixes(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
             offsets = offsets - offsets[0]
             ids, sizes = (batch.column(c).to_numpy() for c in TEXT)
             for first, at, last in sampled_suffixes(np.frombuffer(data, np.uint8), offsets, length, head):
-                text = np.searchsorted(offsets, first, "right") - 1
-                begin = offsets[text]
-                yield pa.record_batch({
-                    "core": _signed([xxhash.xxh3_64_intdigest(data[a:a + head]) for a in at.tolist()]),
-                    "cover": _signed([xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]),
-                    "id": ids[text], "size": sizes[text], "first": first - begin, "at": at - begin, "last": last - begin})
+                found = {"core": _signed([xxhash.xxh3_64_intdigest(data[a:a + head]) for a in at.tolist()])}
+                if places:
+                    text = np.searchsorted(offsets, first, "right") - 1
+                    begin = offsets[text]
+                    found |= {"cover": _signed([xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]),
+                              "id": ids[text], "size": sizes[text], "first": first - begin, "at": at - begin, "last": last - begin}
+                yield pa.record_batch(found)
 
-    return texts.mapInArrow(sample, f"core long, cover long, {RUN}")
+    return texts.mapInArrow(sample, f"core long, cover long, {RUN}" if places else "core long")
+
+
+def _likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` (a hash) is in the table ``keys``, and some others.
+
+    A bit field of fixed size spares most other rows the shuffle; results don't depend on it.
+    """
+    def split(key):
+        return F.pmod(key, F.lit(FIELD_WORDS)).alias("word"), F.shiftrightunsigned(key, 40).bitwiseAND(63).cast("int").alias("bit")
+
+    word, bit = split(F.col(keys.columns[0]))
+    bits = keys.select(word, bit).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    word, bit = split(F.col(column))
+    return rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.getbit("bits", bit) == 1).drop("word", "bits")
 
 
 @dataclass
 class SuffixFamily:
-    """Suffix arrays of all batches so far, in levels of geometrically growing size."""
+    """Suffix arrays of all batches so far, in levels of geometrically growing size.
+
+    An array holds each beginning once, so passages with very many copies don't weigh on it.
+    """
 
     settings: RepeatSettings = RepeatSettings()
     levels: list[tuple[int, DataFrame]] = field(default_factory=list)
@@ -121,26 +142,21 @@ class SuffixFamily:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, self._sorted(older.unionByName(newer))))
-        array = self._sorted(_suffixes(texts, self.settings))
-        heads = array.groupBy("core").count()
-        found = heads.where("count > 1").select("core")
+        array = self._sorted(_suffixes(texts, self.settings, places=False))
+        found = array.where("copies > 1").select("core")
         for _, level in self.levels:
-            found = found.union(heads.select("core").join(level.select("core").hint("merge"), "core", "left_semi"))
+            found = found.union(array.select("core").join(level.select("core").hint("merge"), "core", "left_semi"))
         self.repeated.append(stored(found, "repeated-suffixes"))
         self.levels.append((1, array))
 
     @staticmethod
     def _sorted(suffixes: DataFrame) -> DataFrame:
-        return stored(suffixes.repartitionByRange("core", "cover", "id").sortWithinPartitions("core", "cover"), "suffix-array")
+        return stored(suffixes.groupBy("core").agg(F.count("*").alias("copies")).sortWithinPartitions("core"), "suffix-array")
 
-    def candidates(self) -> DataFrame:
-        """All suffixes whose beginning occurs more than once."""
-        arrays, heads = self.levels[0][1], self.repeated[0]
-        for (_, level), more in zip(self.levels[1:], self.repeated[1:]):
-            arrays = arrays.unionByName(level)
-        for more in self.repeated[1:]:
-            heads = heads.union(more)
-        return arrays.join(heads.hint("merge"), "core", "left_semi")
+    def candidates(self, texts: DataFrame) -> DataFrame:
+        """The suffixes of ``texts`` whose beginning occurs more than once, with places, and a few others."""
+        heads = reduce(DataFrame.union, self.repeated)
+        return stored(_likely(_suffixes(texts, self.settings, places=True), "core", heads), "match-candidates")
 
 
 def _settled(runs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -153,8 +169,11 @@ def _settled(runs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("copies"), F.min(F.struct(*(c for c in runs.columns if c not in ("core", "cover")))).alias("one"))
     cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
     kinds = stored(kinds.join(cores.where("kinds > 1 or fewest > 1"), "core"), name)
-    again = runs.join(kinds.where("copies > 1").select("core", "cover"), ["core", "cover"])
-    return again.select(*TEXT, "first", "last"), kinds.where("kinds > 1 and fewest = 1").select("one.*")
+    return _copied(runs, kinds), kinds.where("kinds > 1 and fewest = 1").select("one.*")
+
+
+def _copied(runs: DataFrame, kinds: DataFrame) -> DataFrame:
+    return runs.join(kinds.where("copies > 1").select("core", "cover"), ["core", "cover"]).select(*TEXT, "first", "last")
 
 
 def _shorter_runs(around: DataFrame, windows: int, length: int) -> DataFrame:
@@ -187,7 +206,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 def _surroundings(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The text of each run's windows, from ``base`` on."""
     wanted = runs.groupBy(*TEXT).agg(F.collect_list(F.struct("first", "at", "last")).alias("runs"))
-    found = _texts(documents).join(wanted.hint("merge"), TEXT).select(*TEXT, "bytes", F.explode("runs").alias("r"))
+    found = _texts(_likely(documents, "id", runs.select("id"))).join(wanted.hint("merge"), TEXT).select(*TEXT, "bytes", F.explode("runs").alias("r"))
     return found.select(*TEXT, "r.*", F.col("r.first").alias("base"), F.substring(
         F.col("bytes"), (F.col("r.first") + 1).cast("int"), (F.col("r.last") - F.col("r.first") + length).cast("int")).alias("around"))
 
@@ -200,14 +219,15 @@ def repeated_windows(documents: DataFrame, settings: RepeatSettings = RepeatSett
     family = SuffixFamily(settings)
     for number in range(settings.batches):
         family.add(documents.where(F.pmod("id", F.lit(settings.batches)) == number))
-    again, left = _settled(family.candidates(), "suffix-kinds")
+    again, left = _settled(family.candidates(documents), "suffix-kinds")
     around = stored(_surroundings(documents, left, settings.length), "match-edges")
     runs = around
     for windows in settings.runs:
-        more, left = _settled(_shorter_runs(runs, windows, settings.length), "run-kinds")
+        more, left = _settled(stored(_shorter_runs(runs, windows, settings.length), "shorter-runs"), "run-kinds")
         again = again.union(more)
         runs = left.join(around.select(*TEXT, "base", "at", "around"), [*TEXT, "base", "at"])
-    return again
+    single = stored(_shorter_runs(runs, 1, settings.length), "single-windows")
+    return again.union(_copied(single, single.groupBy("core", "cover").agg(F.count("*").alias("copies"))))
 
 
 def _cut(length: int):
@@ -235,8 +255,9 @@ def without_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSetti
     Every byte goes that lies in a string of ``length`` bytes which also starts elsewhere, in the
     same or another document, overlapping or not.  ``documents`` is made by ``hashed_texts``.
     """
-    runs = repeated_windows(documents, settings).groupBy(*TEXT).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return _texts(documents).join(runs.hint("merge"), TEXT).mapInArrow(
+    runs = stored(repeated_windows(documents, settings).groupBy(*TEXT).agg(
+        F.collect_list(F.struct("first", "last")).alias("runs")), "repeated-windows")
+    return _texts(_likely(documents, "id", runs.select("id"))).join(runs.hint("merge"), TEXT).mapInArrow(
         _cut(settings.length), "id long, size long, spans array<array<long>>, kept binary")
 
 
