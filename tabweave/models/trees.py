@@ -17,7 +17,7 @@ from pyspark import RDD
 
 from tabweave.models.rows import Block, summed, uniform
 
-BINS = 64
+BINS = 32
 BRANCH_ROWS = 1 << 14  # a node with at most so many rows is finished in one task
 BIN_SAMPLE = 20_000    # rows of a table from which the borders of bins are taken
 CELLS = 1 << 21

@@ -6,18 +6,17 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, OneVsRest,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweave.models import bayes, boosting, linear, neighbors, network
+from tabweave.models import bayes, boosting, ensembles, gradients, linear, neighbors, network, store
+from tabweave.models.rows import blocks_of
 from tabweave.operators import preprocess as pp
 from tabweave.operators import quantiles
 from tabweave.plans.preprocessing import HOUSE_FEATURES, below_median, fit_loan_preprocessor
@@ -185,14 +184,34 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _house_tree_predictions(spark, data_dir, est)
 
 
+def _tables(train: DataFrame, features: list[str], classes: int) -> ensembles.Tables:
+    return ensembles.Tables(blocks_of([(train, features)]), classes)
+
+
 def fit_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100 randomised trees without bootstrap (every tree sees all training rows,
-    random feature subsets per split) scored on held-out blocks."""
-    est = RandomForestRegressor(numTrees=100, maxDepth=30, bootstrap=False,
-                                subsamplingRate=1.0, featureSubsetStrategy="onethird",
-                                minInstancesPerNode=1, maxBins=16, seed=42, labelCol="label",
-                                maxMemoryInMB=1024, cacheNodeIds=True)
-    return _house_tree_predictions(spark, data_dir, est)
+    """100 trees with randomly drawn split thresholds, each grown on all training rows, scored on
+    held-out blocks."""
+    train, test = house_split(spark, data_dir)
+    model = ensembles.fit_forests(_tables(train, HOUSE_FEATURES, 0), [{"n_estimators": 100}], "extra")[0][0]
+    return store.predicted(model, test.select("block_id", *HOUSE_FEATURES), HOUSE_FEATURES)
+
+
+def fit_adaboost_regress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50 rounds of depth-3 trees on reweighted rows, joined by a weighted median (AdaBoost.R2),
+    scored on held-out blocks."""
+    train, test = house_split(spark, data_dir)
+    model = ensembles.fit_reweighted(_tables(train, HOUSE_FEATURES, 0), [{"n_estimators": 50}])[0][0]
+    return store.predicted(model, test.select("block_id", *HOUSE_FEATURES), HOUSE_FEATURES)
+
+
+def fit_svr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support vector regression of house value (C = 1, errors up to 0.1 are free) with a radial
+    kernel, approximated by random cosines, on held-out blocks."""
+    train, test = house_split(spark, data_dir)
+    tables = _tables(train, HOUSE_FEATURES, 0)
+    plan = gradients.Plan("tube", penalty=1 / tables.counts[0], kernel="rbf", steps=800, rate=0.05)
+    model = gradients.fit_networks(tables, [plan])[0][0]
+    return store.predicted(model, test.select("block_id", *HOUSE_FEATURES), HOUSE_FEATURES)
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,14 +320,19 @@ def fit_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One hidden layer of 64 units on standardised features; class probabilities."""
-    train, test, classes = _standard_loans(spark, data_dir)
-    mlp = MultilayerPerceptronClassifier(layers=[len(LOAN_FEATURES), 64, len(classes)],
-                                         maxIter=500, seed=42, labelCol="label")
-    model = mlp.fit(assembled(train, LOAN_FEATURES))
-    out = model.transform(assembled(test, LOAN_FEATURES))
-    return out.select("app_id", decode(classes),
-                      vector_to_array("probability").alias("probability"))
+    """One hidden layer of 64 units on standardised features, 500 steps over all rows with an L2
+    weight of 1e-4; class probabilities of held-out loans."""
+    train, test, classes = loan_split(spark, data_dir)
+    plan = gradients.Plan("log", (64,), 1e-4, steps=500)
+    model = gradients.fit_networks(_tables(train, LOAN_FEATURES, len(classes)), [plan])[0][0]
+
+    def score(frames):
+        for frame in frames:
+            shares = model.probabilities(frame[LOAN_FEATURES].to_numpy(float))
+            yield pd.DataFrame({"app_id": frame["app_id"], "prediction": [classes[k] for k in shares.argmax(1)], "probability": list(shares)})
+
+    numbers = [F.col(c).cast("double").alias(c) for c in LOAN_FEATURES]
+    return test.select("app_id", *numbers).mapInPandas(score, "app_id long, prediction string, probability array<double>")
 
 
 def fit_mlp_dropout(spark: SparkSession, data_dir: str) -> DataFrame:

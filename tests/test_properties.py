@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave.models import linear
+from tabweave.models.ensembles import Tables
+from tabweave.models.rows import blocks_of
 from tabweave.operators import preprocess as pp, quantiles, sampling, selection
 from tabweave.plans import ingest, models, profiling, splits, streams
 from tabweave.sources import landed
@@ -73,10 +75,9 @@ def test_document_frequency_counts_rows(spark):
 
 
 def test_linear_fits_of_many_tables_do_not_mix(spark):
-    fit = selection.regression_zoo(4)["linear_regression"].fit
-    for slope in range(1, 13):
-        data = spark.createDataFrame([(float(x), float(slope * x)) for x in range(4)], "x double, label double")
-        assert fit(data, ["x"], {})[1][0] == pytest.approx(slope)
+    tables = [(spark.createDataFrame([(float(x), float(slope * x)) for x in range(4)], "x double, label double"), ["x"]) for slope in range(1, 9)]
+    fitted = selection.regression_zoo()["linear_regression"].fit(Tables(blocks_of(tables), 0), [{}])
+    assert [fitted[g][0].weights[0] for g in range(8)] == pytest.approx(range(1, 9))
 
 
 def test_trials_that_finish_later_reach_the_run_log(spark, tmp_path):
