@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabweave.models import series
 from tabweave.operators import forecast
-from tabweave.session import table
+from tabweave.session import run_dir, table
 
 HORIZON = 28
 
@@ -34,6 +39,75 @@ def forecast_series_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_additive(fit, HORIZON)
 
 
+def _compared(frame: pd.DataFrame) -> pd.DataFrame:
+    """Both models of one series, tuned on its validation days; the better one is scored on the
+    holdout and forecasts the days after the last."""
+    frame = frame.sort_values("day")
+    day, y = frame["day"].to_numpy(), frame["y"].to_numpy(float)
+    last = day[-1]
+    known, judged = day <= last - 2 * HORIZON, (day > last - 2 * HORIZON) & (day <= last - HORIZON)
+    early, late = day <= last - HORIZON, day > last - HORIZON
+
+    def forecast_of(model: str, order, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        if model == "additive":
+            return series.forecast_additive(day[rows], y[rows], wanted)
+        if not rows.any():
+            raise ValueError("no earlier values")
+        ahead = wanted - day[rows][-1]
+        return series.fit_arima(y[rows], order).forecast(int(ahead.max()))[ahead - 1]
+
+    def error(model: str, order, rows: np.ndarray, held: np.ndarray) -> float:
+        if not held.any():
+            raise ValueError("no values on the days to be forecast")
+        found = float(np.abs(forecast_of(model, order, rows, day[held]) - y[held]).mean())
+        if not np.isfinite(found):
+            raise ArithmeticError("the forecast is not finite")
+        return found
+
+    made = []
+    for model, orders in (("arima", series.ORDERS), ("additive", (None,))):
+        scores, problem = [], None
+        for order in orders:
+            try:
+                scores.append((error(model, order, known, judged), order))
+            except (ValueError, ArithmeticError, np.linalg.LinAlgError) as exc:
+                problem = f"{type(exc).__name__}: {exc}"
+        score, order = min(scores, key=lambda s: s[0]) if scores else (None, None)
+        made.append({"series_key": frame["series_key"].iloc[0], "model": model, "n_history": int(known.sum()), "val_mae": score,
+                     "best_params": json.dumps({"order": order}) if order else None, "test_mae": None, "is_best": False,
+                     "error": None if scores else problem, "last_day": int(last), "forecast": None, "order": order})
+    able = [m for m in made if m["val_mae"] is not None]
+    if able:
+        best = min(able, key=lambda m: m["val_mae"])  # the first of equals
+        best["is_best"] = True
+        best["test_mae"] = error(best["model"], best["order"], early, late)
+        best["forecast"] = forecast_of(best["model"], best["order"], day <= last, last + 1 + np.arange(HORIZON)).tolist()
+    return pd.DataFrame(made).drop(columns="order")
+
+
+def compare_forecasters(demand: DataFrame, path: str) -> DataFrame:
+    """One row per series and model with its errors; the best models' forecasts for the 28 days
+    after each series' last are written to ``path``/forecasts.
+
+    ``demand`` has one row per series_key and ds, so a group is as long as its days.  A model that
+    can't be fitted or scored has an error instead; other series go on.
+    """
+    days = demand.select("series_key", F.unix_date("ds").cast("long").alias("day"), F.col("y").cast("double").alias("y"))
+    days.groupBy("series_key").applyInPandas(_compared, (
+        "series_key string, model string, n_history long, val_mae double, best_params string, test_mae double, is_best boolean, "
+        "error string, last_day long, forecast array<double>")).write.parquet(f"{path}/models")
+    models = demand.sparkSession.read.parquet(f"{path}/models")
+    models.where("is_best").select("series_key", "model", "last_day", F.posexplode("forecast").alias("h", "yhat")).select(
+        "series_key", F.date_from_unix_date((F.col("last_day") + F.col("h") + 1).cast("int")).alias("ds"), "model", "yhat"
+    ).write.parquet(f"{path}/forecasts")
+    return models.drop("last_day", "forecast")
+
+
+def auto_train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare ARIMA and the additive model on every demand series and forecast with the better one."""
+    return compare_forecasters(clean_demand(spark, data_dir).where(~F.isnan("y")), run_dir(spark, "auto_train_forecast"))
+
+
 FUTURE_FRAME_SQL = """
 SELECT DISTINCT series_key, ds, false AS is_future FROM demand_daily
 UNION ALL
