@@ -108,6 +108,32 @@ def auto_train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_forecasters(clean_demand(spark, data_dir).where(~F.isnan("y")), run_dir(spark, "auto_train_forecast"))
 
 
+def driver_coefficients(demand: DataFrame) -> DataFrame:
+    """How price and promotion move each series' demand: one row of coefficients per series.
+
+    ``demand`` has one row per series_key and ds with y, price and on_promo.  Null, NaN and infinite
+    numbers are missing.  A series with too few whole days, or one that can't be fitted, has no coefficients.
+    """
+    names = ["n_used", "c", "b_price", "b_promo", "phi", "phi_week", "sse"]
+
+    def fitted(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("day")
+        try:
+            found = series.fit_drivers(*[frame[c].to_numpy(t) for c, t in (("day", int), ("y", float), ("price", float), ("promo", float))])
+        except (ValueError, ArithmeticError, np.linalg.LinAlgError):
+            found = {"n_used": 0}
+        return pd.DataFrame([{"series_key": frame["series_key"].iloc[0], **{n: found.get(n) for n in names}}])
+
+    days = demand.select("series_key", F.unix_date("ds").cast("long").alias("day"), F.col("y").cast("double").alias("y"),
+                         F.col("price").cast("double").alias("price"), F.coalesce(F.col("on_promo").cast("double"), F.lit(0.0)).alias("promo"))
+    return days.groupBy("series_key").applyInPandas(fitted, "series_key string, n_used long, " + ", ".join(f"{n} double" for n in names[1:]))
+
+
+def demand_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of price and promotion on every demand series, beside its memory of the day and week before."""
+    return driver_coefficients(forecast.latest_per_day(table(spark, data_dir, "demand_daily")))
+
+
 FUTURE_FRAME_SQL = """
 SELECT DISTINCT series_key, ds, false AS is_future FROM demand_daily
 UNION ALL

@@ -53,3 +53,48 @@ def test_best_models_beat_the_last_week_repeated(spark, sf_dir):
         F.avg(F.abs(F.col("y") - F.col("repeated"))).alias("naive"))
     total = found.join(naive, "series_key").agg(F.sum("test_mae"), F.sum("naive")).first()
     assert total[0] < total[1]
+
+
+def _promoted(days=700, level=40.0):
+    """Made-up demand with a price, a promotion and errors that remember the day and week before."""
+    rng = np.random.default_rng(8)
+    price, promo, u = 5 + rng.random(days), (rng.random(days) < 0.2) * 1.0, np.zeros(days)
+    e = rng.normal(size=days)
+    for t in range(8, days):
+        u[t] = 0.5 * u[t - 1] + 0.3 * (u[t - 7] - 0.5 * u[t - 8]) + e[t]
+    return np.arange(days), level - 3 * price + 6 * promo + u, price, promo
+
+
+def _errors(day, y, price, promo, found, phi, week):
+    u = y - found["c"] - found["b_price"] * price - found["b_promo"] * promo
+    return ((u[8:] - phi * u[7:-1] - week * (u[1:-7] - phi * u[:-8])) ** 2).sum()
+
+
+def test_drivers_are_recovered_and_no_near_fit_is_better():
+    rows = _promoted()
+    found = series.fit_drivers(*rows)
+    assert [found[n] for n in ("b_price", "b_promo", "phi", "phi_week")] == pytest.approx([-3, 6, 0.5, 0.3], abs=0.25)
+    assert found["n_used"] == 692 and found["sse"] == pytest.approx(_errors(*rows, found, found["phi"], found["phi_week"]))
+    for name in ("c", "b_price", "b_promo", "phi", "phi_week"):
+        for step in (-1e-2, 1e-2):
+            other = found | {name: found[name] + step}
+            assert _errors(*rows, other, other["phi"], other["phi_week"]) > found["sse"]
+
+
+def test_drivers_with_gaps_constants_and_another_level():
+    day, y, price, promo = _promoted(300)
+    once, moved = series.fit_drivers(day, y, price, promo), series.fit_drivers(day, y + 1000, price, promo)
+    assert moved["c"] == pytest.approx(once["c"] + 1000, abs=1e-3) and moved["b_price"] == pytest.approx(once["b_price"], abs=1e-5)
+    level = series.fit_drivers(day, y, 5 + promo, promo)
+    assert level["b_price"] == 0 and level["b_promo"] != 0
+    assert series.fit_drivers(day, y, price, promo * 0)["b_promo"] == 0
+    y[100] = np.nan
+    assert series.fit_drivers(day, y, price, promo)["n_used"] == 292 - 4
+    assert series.fit_drivers(day[:37], y[:37], price[:37], promo[:37])["c"] is None
+
+
+def test_every_series_has_a_row_of_drivers(spark, sf_dir):
+    found = forecasting.demand_drivers(spark, sf_dir).collect()
+    demand = forecasting.table(spark, sf_dir, "demand_daily")
+    assert len(found) == demand.select("series_key").distinct().count() == len({r.series_key for r in found})
+    assert all((r.n_used < 30) == (r.c is None) == (r.sse is None) for r in found) and any(r.b_promo for r in found)
