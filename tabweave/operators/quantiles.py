@@ -93,3 +93,12 @@ def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 100_000) -> d
                  F.count(v).alias(f"n{i}")]
     row = df.agg(*aggs).collect()[0]
     return {c: (row[f"m{i}"], row[f"n{i}"]) for i, c in enumerate(cols)}
+
+
+def range_of(df: DataFrame, column: str, parts: int = 64) -> Column:
+    """Number of the range, of about equally full ones, that a row's ``column`` lies in.
+
+    Equal values share a range, and ranges rise with the values (nulls lie in the first), so a
+    running total can be taken within ranges and over their sums, whatever a single key holds."""
+    cuts = df.agg(F.percentile_approx(column, [i / parts for i in range(1, parts)], 1000)).first()[0]
+    return F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda cut: cut < F.col(column))) if cuts else F.lit(0)

@@ -5,16 +5,17 @@ import io
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tabweave.models import linear
 from tabweave.models.ensembles import Tables
 from tabweave.models.rows import blocks_of
-from tabweave.operators import preprocess as pp, quantiles, sampling, selection
+from tabweave.operators import metrics, preprocess as pp, quantiles, sampling, selection
 from tabweave.plans import ingest, models, profiling, splits, streams
 from tabweave.sources import landed
-from tabweave.sources.tables import KeyedTable
+from tabweave.sources.tables import AppendLog, KeyedTable
 
 
 def test_exact_size_sample_is_stable_under_repartitioning(spark, sf_dir):
@@ -93,6 +94,33 @@ def test_trials_that_finish_later_reach_the_run_log(spark, tmp_path):
         assert len(rows) == len(wanted) and {r.trial_number for r in rows} == wanted
 
 
+def test_append_that_stopped_half_way_comes_again(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "study string, n long")
+    log = AppendLog(spark, str(tmp_path / "log"), rows.schema, ["study", "n"], "study")
+    log.append(rows.where("n = 1"))
+    # as a stopped append leaves it: rows but no commit marker
+    (rows.where("n = 2").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy("study").parquet(str(tmp_path / "log" / "batch=stopped")))
+    assert log.read().count() == 1
+    for _ in range(2):
+        log.append(rows)
+        assert sorted(tuple(r) for r in log.read().select("study", "n").collect()) == [("a", 1), ("b", 2), ("b", 3)]
+
+
+def test_objects_of_every_text_format_are_read(spark, sf_dir):
+    found = {r.format: r.n for r in ingest.scan_object_store(spark, sf_dir).groupBy("format").agg(F.count_distinct("file_id").alias("n")).collect()}
+    assert {"csv", "tsv", "json"} <= set(found)
+
+
+def test_auc_of_one_group_with_most_rows(spark):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"g": np.where(rng.random(4000) < 0.9, "hot", None), "score": rng.integers(0, 300, 4000) / 7, "pos": rng.random(4000) < 0.4})
+    found = {r.g: r.auc for r in metrics.auc(spark.createDataFrame(rows, "g string, score double, pos boolean"), ["g"], "score", "pos").collect()}
+    for group, part in (("hot", rows[rows.g == "hot"]), (None, rows[rows.g.isna()])):
+        up, down = part.score[part.pos].to_numpy()[:, None], part.score[~part.pos].to_numpy()[None]
+        assert found[group] == pytest.approx(((up > down) + 0.5 * (up == down)).mean())
+
+
 def test_a_merge_that_stopped_leaves_the_last_version(spark, tmp_path):
     target = KeyedTable(spark, str(tmp_path / "table"), ["k"], "at")
     target.merge(spark.createDataFrame([(1, 1, "old"), (2, 1, "old")], "k long, at long, v string"))
