@@ -27,6 +27,7 @@ RATED_PER_GRADE = 4000
 # a document stays when its chance of the best grade reaches this: losing good text weighs more than keeping some poor
 KEPT_CHANCE = 0.2
 _EPOCHS = 300
+_PARTS = 64
 _LEAST_DEVIATIONS = 4.5
 
 
@@ -75,8 +76,12 @@ def fit_grader(documents: DataFrame, ratings: DataFrame, per_grade: int = RATED_
     chosen by a hash of the document id, so reruns agree.
     """
     rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").select("doc_id", F.col("grade").cast("int"))
-    order = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rated.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_grade).drop("n")
+    # first within parts of a grade, so that one with most of the ratings isn't one task's
+    chosen = rated.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(_PARTS)))
+    for group in (["grade", "part"], ["grade"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_grade).drop("n")
+    chosen = chosen.drop("part")
     texts = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.select("grade", "text").mapInArrow(_feature_rows, "grade int, features binary").toArrow()
     if not rows.num_rows:

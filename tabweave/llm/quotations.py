@@ -2,17 +2,18 @@
 
 Lines that begin with ``>`` are quotations, one level deep for every ``>``.  Quoted
 passages and the messages' own words are normalised (letter case, white space and quote
-marks don't count) and hashed; a passage leads to the first message that said it.
+marks don't count) and hashed; a passage leads to the latest earlier message that said it.
 Following these links gives every message its conversation and its place in the order of
 replies, with the quotations taken out of its text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweave.llm.storage import stored
+from tabweave.operators.quantiles import range_of
 
 _QUOTED_LINE = r"(?m)^[ \t]*>[^\n]*(?:\n|\z)"
 _INNER_BLANKS = r"(?m)(?:^|(?<=>))[ \t]+(?=>)"
@@ -48,20 +49,38 @@ def _posts(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return said.withColumn("chars", F.length("unit")).withColumn("unit", F.sha2("unit", 256))
 
 
+def _last_sayers(said: DataFrame, quoted: DataFrame, keys: list[str], in_range: Column) -> DataFrame:
+    """``quoted`` with parent_id, the latest earlier message that said the unit, where there is one.
+
+    A unit that very many messages say or quote is dealt out by ranges of their ids: the sayer is
+    looked for in the message's own range, then in the ranges before it."""
+    columns = [*keys, "message_id", "chars", "level"]
+    rows = quoted.select(*columns, F.lit(None).cast(said.schema["message_id"].dataType).alias("sayer")).unionByName(
+        said.select(*keys, "message_id", F.lit(None).cast("int").alias("chars"), F.lit(None).cast("int").alias("level"),
+                    F.col("message_id").alias("sayer")).distinct())
+    rows = rows.withColumn("range", in_range)
+    parts = [*keys, "range"]
+    # a message's quotations come before its own words, so it never quotes itself
+    before = Window.partitionBy(*parts).orderBy("message_id", F.col("sayer").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy(*parts).agg(F.max("sayer").alias("top")).withColumn("earlier", F.max("top").over(ranges)).drop("top")
+    near = rows.withColumn("near", F.max("sayer").over(before)).where("sayer IS NULL")
+    return near.join(tops, parts).withColumn("parent_id", F.coalesce("near", "earlier")).where("parent_id IS NOT NULL")
+
+
 def reply_links(messages: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """(message_id, parent_id): the earlier message that each reply quotes.
 
-    The shallowest level that leads anywhere decides, there the message of which most
-    characters are quoted, then the smaller id.
+    Of several that said the same, the latest counts.  The shallowest level that leads anywhere
+    decides, there the message of which most characters are quoted, then the later one.
     """
-    own = messages.select(*within, "message_id", own_words(F.col("text")).alias("said"))
-    first = _posts(own, *within, "message_id").groupBy(*within, "unit").agg(F.min("message_id").alias("parent_id"))
+    messages = messages.dropna(subset=["message_id", *within])
+    said = _posts(messages.select(*within, "message_id", own_words(F.col("text")).alias("said")), *within, "message_id")
     quoted = messages.select(*within, "message_id", F.explode(passages(F.col("text"))).alias("said"))
     level = F.length(F.regexp_extract("said", "^>+", 0)).alias("level")
-    hits = (_posts(quoted, *within, "message_id", level).join(first, [*within, "unit"])
-            .where("parent_id < message_id")
+    hits = (_last_sayers(said, _posts(quoted, *within, "message_id", level), [*within, "unit"], range_of(messages, "message_id"))
             .groupBy("message_id", "level", "parent_id").agg(F.sum("chars").alias("chars")))
-    best = F.min(F.struct("level", (-F.col("chars")).alias("less"), "parent_id"))
+    best = F.max(F.struct((-F.col("level")).alias("near"), "chars", "parent_id"))
     return hits.groupBy("message_id").agg(best["parent_id"].alias("parent_id"))
 
 
@@ -82,7 +101,7 @@ def _places(links: DataFrame) -> DataFrame:
 def link_quotations(messages: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Conversations without quotations: conversation_id, turn, message_id, parent_id, role, text.
 
-    ``messages`` has message_id (growing with time), role and text.  ``within`` names
+    ``messages`` has message_id (a number growing with time), role and text.  ``within`` names
     columns, such as a forum or mailbox, that a quotation never leaves.  The first message
     of a conversation gives it its id and has turn 0; the reply to turn n has turn n + 1.
     A message that quotes nothing known begins a conversation.  A null text counts as empty;

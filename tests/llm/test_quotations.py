@@ -22,3 +22,14 @@ def test_replies_find_what_they_quote(spark):
     texts = {r.message_id: r.text for r in found}
     assert texts[3] == "That works, thanks." and texts[5] == "Then mind the letter case. 1 > 0." and texts[9] == "long"
     assert link_quotations(table.limit(0)).count() == 0
+
+
+def test_repeated_passage_leads_to_its_latest_sayer(spark):
+    # made-up chat texts; every third message says or quotes the same words
+    rows = [(1, "Tea or coffee?"), (2, "> Tea or coffee?\nYes, please."), (3, "> Yes, please.\nWhich one?"), (4, "> Which one?\nYes, please."),
+            (5, "> yes,  please.\nThat is no answer.")]
+    rows += [(i, "> Yes, please.\nYes, please." if i % 3 == 0 else f"Number {i}") for i in range(6, 400)]
+    found = {r.message_id: r.parent_id for r in link_quotations(
+        spark.createDataFrame([(i, "user", text) for i, text in rows], "message_id long, role string, text string")).collect()}
+    assert [found[i] for i in range(1, 7)] == [None, 1, 2, 3, 4, 4]
+    assert all(found[i] == (i - 3 if i % 3 == 0 else None) for i in range(7, 400))
