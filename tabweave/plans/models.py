@@ -192,8 +192,7 @@ def fit_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 trees with randomly drawn split thresholds, each grown on all training rows, scored on
     held-out blocks."""
     train, test = house_split(spark, data_dir)
-    model = ensembles.fit_forests(_tables(train, HOUSE_FEATURES, 0), [{"n_estimators": 100}], "extra")[0][0]
-    return store.predicted(model, test.select("block_id", *HOUSE_FEATURES), HOUSE_FEATURES)
+    return ensembles.forest_predictions(train, test.drop("label"), HOUSE_FEATURES, 0, "extra", 100)
 
 
 def fit_adaboost_regress(spark: SparkSession, data_dir: str) -> DataFrame:

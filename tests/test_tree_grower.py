@@ -69,3 +69,31 @@ def test_ensembles_learn_and_longer_ones_include_shorter(rows, name, label, clas
     scores = fold_scores(valid, models, classes)
     alone = fold_scores(valid, FITS[name](ensembles.Tables(blocks, classes), grid[:1]), classes)
     assert scores[0] == pytest.approx(alone[0], abs=1e-9) and max(scores) > (0.5 if name == "reweighted" else 0.8)
+
+
+@pytest.mark.parametrize("kind, label, classes", [("single", "number", 0), ("extra", "number", 0), ("bagged", "kind", 3)])
+def test_predictions_without_a_whole_forest_equal_those_of_one(rows, monkeypatch, kind, label, classes):
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 100)
+    train, features = rows.withColumn("label", F.col(label)), ["a", "b", "c"]
+    asked = rows.select(F.floor(F.col("a")).alias("id"), (F.col("a") + 0.3).alias("a"), "b", "c")
+    asked = asked.union(asked.limit(5))  # rows may repeat
+    count = 1 if kind == "single" else 7
+    forest = ensembles.fit_forests(ensembles.Tables(blocks_of([(train, features)]), classes), [{"n_estimators": count}], kind)[0][0]
+    found = ensembles.forest_predictions(train, asked, features, classes, kind, count).collect()
+    data = np.array(asked.collect(), float)
+    expected = sorted(zip(data[:, 0], forest.predict(data[:, 1:])))
+    assert np.allclose(sorted((r["id"], r["prediction"]) for r in found), expected)
+
+
+@pytest.mark.parametrize("random", [False, True])
+def test_splits_from_rows_equal_those_from_histograms(random):
+    rng = np.random.default_rng(5)
+    borders = [np.sort(rng.uniform(0, 9, n)) for n in (63, 20, 0, 40)]
+    bins = np.column_stack([rng.integers(0, len(b) + 1, 400) for b in borders]).astype(np.uint8)
+    stats = np.column_stack([np.ones(400), np.ones(400), rng.integers(-50, 50, 400)])  # whole numbers: equal gains are exactly equal
+    at, paths = rng.permutation(np.arange(400) % 90), rng.integers(1, 1 << 60, 90).astype(np.uint64)
+    growth = trees.Growth(tried=3, random=random)
+    tried = trees._tried(paths, 4, growth)
+    plain = trees._splits(trees._histogram(bins, stats, at, tried), tried, paths, borders, growth)
+    for a, b in zip(plain, trees._row_splits(bins, stats, at, tried, paths, borders, growth)):
+        assert np.allclose(a, b)
