@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
@@ -222,9 +222,7 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bagged forest of 100 trees predicting loan outcome on held-out loans."""
     train, test, classes = loan_split(spark, data_dir)
-    model = RandomForestClassifier(numTrees=100, maxDepth=30, minInstancesPerNode=1, seed=42,
-                                   labelCol="label", maxMemoryInMB=1024, cacheNodeIds=True).fit(assembled(train, LOAN_FEATURES))
-    out = model.transform(assembled(test, LOAN_FEATURES))
+    out = ensembles.forest_predictions(train, test.select("app_id", *LOAN_FEATURES), LOAN_FEATURES, len(classes), "bagged", 100)
     return out.select("app_id", decode(classes))
 
 
