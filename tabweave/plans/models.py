@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,11 +177,9 @@ def _house_tree_predictions(spark, data_dir, estimator) -> DataFrame:
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One regression tree of house value (depth up to MLlib's limit of 30,
-    split size 2) scored on held-out blocks."""
-    est = DecisionTreeRegressor(maxDepth=30, minInstancesPerNode=1, maxBins=64, seed=42,
-                                labelCol="label")
-    return _house_tree_predictions(spark, data_dir, est)
+    """One regression tree of house value (depth up to 30, split size 2) scored on held-out blocks."""
+    train, test = house_split(spark, data_dir)
+    return ensembles.forest_predictions(train, test.drop("label"), HOUSE_FEATURES, 0, "single")
 
 
 def _tables(train: DataFrame, features: list[str], classes: int) -> ensembles.Tables:
