@@ -97,3 +97,14 @@ def test_splits_from_rows_equal_those_from_histograms(random):
     plain = trees._splits(trees._histogram(bins, stats, at, tried), tried, paths, borders, growth)
     for a, b in zip(plain, trees._row_splits(bins, stats, at, tried, paths, borders, growth)):
         assert np.allclose(a, b)
+
+
+def test_shallow_trees_are_grown_without_dealing_out_rows(rows, monkeypatch):
+    def dealt(*_):
+        raise AssertionError("rows were dealt out")
+    monkeypatch.setattr(trees, "branch_of", dealt)
+    monkeypatch.setattr(trees, "BRANCH_ROWS", 300)
+    tables = ensembles.Tables(blocks_of([(rows.withColumn("label", F.col("number")), ["a", "b", "c"])]), 0)
+    tree = ensembles.fit_forests(tables, [{"max_depth": 3}], "single")[0][0].trees[0]
+    leaves = tree.feature < 0
+    assert leaves.sum() == 8 and tree.rows[leaves].sum() == 900
