@@ -219,3 +219,11 @@ def test_profile_types_on_boundary_columns(spark, sf_dir):
     roles = {r["column"]: r["role"] for r in profiling.column_roles(spark, sf_dir).collect()}
     assert roles["ts"] == "datetime" and roles["status"] == "categorical_low"
     assert "value" not in roles
+
+
+def test_an_append_writes_few_files_a_partition(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("concat('s', id % 10) AS study", "id AS n")
+    log = AppendLog(spark, str(tmp_path / "log"), rows.schema, ["study", "n"], "study")
+    log.append(rows)
+    files = list((tmp_path / "log").glob("batch=*/study=*/*.parquet"))
+    assert log.read().count() == 400 and len(files) <= 10 + 8
