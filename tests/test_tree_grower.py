@@ -108,3 +108,24 @@ def test_shallow_trees_are_grown_without_dealing_out_rows(rows, monkeypatch):
     tree = ensembles.fit_forests(tables, [{"max_depth": 3}], "single")[0][0].trees[0]
     leaves = tree.feature < 0
     assert leaves.sum() == 8 and tree.rows[leaves].sum() == 900
+
+
+@pytest.mark.parametrize("kind, label, classes", [("single", "number", 0), ("extra", "number", 0), ("bagged", "kind", 3)])
+def test_folds_scored_where_trees_grow_equal_those_of_whole_forests(rows, monkeypatch, kind, label, classes):
+    monkeypatch.setattr(ensembles, "TASK_TREES", 3)
+    data, odd = rows.withColumn("label", F.col(label)), F.col("a") * 10 % 3 == 0
+    train, valid = (blocks_of([(data.where(w), ["a", "b", "c"]) for w in which]) for which in ((odd, ~odd), (~odd, odd)))
+    tables = ensembles.Tables(train, classes)
+    grid = [{"n_estimators": 1 if kind == "single" else n, "max_depth": d, "min_samples_split": s} for n in (4, 7) for d, s in ((None, 2), (3, 5))]
+    expected = fold_scores(valid, ensembles.fit_forests(tables, grid, kind), classes)
+    assert ensembles.forest_fold_scores(tables, valid, grid, kind) == pytest.approx(expected, abs=0.01)
+
+
+@pytest.mark.parametrize("depth", [4, 9])
+def test_a_finished_branch_knows_the_leaf_of_every_row(depth):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 20, (500, 3)).astype(float)
+    borders = [np.arange(19) + 0.5] * 3
+    stats = np.column_stack([np.ones((500, 2)), x[:, 0] * x[:, 1] + rng.random(500)])
+    tree, leaves = trees.finished_rows(trees.Tree.root(1), trees.binned(x, borders), stats, borders, trees.Growth(depth))
+    assert len(np.unique(leaves)) > depth and (leaves == tree.nodes(x)).all()
