@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tabweave.operators import preprocess as pp
 from tabweave.plans import preprocessing
 
 
@@ -31,3 +32,12 @@ def test_new_rows_are_compared_with_the_fitted_ones(spark, sf_dir):
     assert found.loc["channel", "unseen_frac"] == pytest.approx((~channels.isin(fit["channel"])).mean())
     filled = [side["income"].fillna(fit["income"].median()) for side in (fit, new)]
     assert found.loc["income", "mean_shift"] == pytest.approx((filled[1].mean() - filled[0].mean()) / filled[0].std(ddof=0))
+
+
+def test_the_length_of_a_text_vector_is_worked_out_once(spark):
+    rows = spark.createDataFrame([("red red blue",), ("none",), (None,)], "said string")
+    found = pp.with_text_weights(rows, {"said": {"vocab": ["blue", "red"], "idf": {"blue": 1.5, "red": 1.0}}})
+    weights = [r[1] for r in found.collect()]
+    assert weights[0] == pytest.approx([0.6, 0.8]) and weights[1:] == [[0.0, 0.0]] * 2
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
