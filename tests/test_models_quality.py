@@ -59,3 +59,17 @@ def test_streamed_rollup_equals_batch_rollup(spark, sf_dir):
         g = got[(w[0], w[1], w[2])]
         assert g[0] == w[3] and g[1] == w[4] and g[3] == w[6]
         assert (g[2] is None and w[5] is None) or g[2] == pytest.approx(w[5])
+
+
+def test_boosted_stumps_share_few_jobs(spark, tmp_path):
+    """Made-up loans whose outcome follows from two features."""
+    loans = spark.range(500).select(
+        F.col("id").alias("app_id"), *[(F.col("id") * k % 50).cast("double").alias(c) for k, c in enumerate(models.LOAN_FEATURES[:-1], 7)],
+        F.lit(True).alias("has_cosigner"))
+    loans = loans.withColumn("outcome", F.when(F.col("income") > 30, "late").when(F.col("amount") > 20, "paid").otherwise("lost"))
+    loans.write.parquet(str(tmp_path / "loan_applications.parquet"))
+    spark.sparkContext.setJobGroup("stumps", "boosted stumps")
+    found = models.fit_adaboost(spark, str(tmp_path)).join(loans, "app_id").collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 100 and sum(r["prediction"] == r["outcome"] for r in found) > 80
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stumps")) < 50
