@@ -129,3 +129,27 @@ def test_a_finished_branch_knows_the_leaf_of_every_row(depth):
     stats = np.column_stack([np.ones((500, 2)), x[:, 0] * x[:, 1] + rng.random(500)])
     tree, leaves = trees.finished_rows(trees.Tree.root(1), trees.binned(x, borders), stats, borders, trees.Growth(depth))
     assert len(np.unique(leaves)) > depth and (leaves == tree.nodes(x)).all()
+
+
+def test_histograms_are_never_longer_than_their_rows(monkeypatch):
+    made, plain = [], trees._histogram
+
+    def watched(bins, stats, at, tried):
+        made.append((len(at), len(tried) * trees.BINS))
+        return plain(bins, stats, at, tried)
+    monkeypatch.setattr(trees, "_histogram", watched)
+    rng = np.random.default_rng(4)
+    x = rng.random((3000, 2))
+    borders = [np.arange(1, 64) / 64] * 2
+    stats = np.column_stack([np.ones((3000, 2)), rng.random(3000)])
+    trees.finish_branch(trees.Tree.root(1), trees.binned(x, borders), stats, borders, trees.Growth(tried=1))
+    assert made and all(cells <= rows for rows, cells in made)
+
+
+@pytest.mark.parametrize("depth, split", [(30, 2), (5, 2), (30, 40), (4, 100), (0, 2)])
+def test_ends_of_a_cut_tree_follow_from_its_leaves(depth, split):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 20, (600, 3)).astype(float)
+    borders = [np.arange(19) + 0.5] * 3
+    tree = trees.finish_branch(trees.Tree.root(1), trees.binned(x, borders), np.column_stack([np.ones((600, 2)), rng.random(600)]), borders, trees.Growth())
+    assert (tree.ends_of_cut(depth, split)[tree.nodes(x)] == tree.nodes(x, depth, split)).all()
